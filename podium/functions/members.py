@@ -62,6 +62,7 @@ FILETIME_EPOCH = _dt.datetime(1601, 1, 1)
 def filetime_to_timestamp(ticks) -> Column:
     """Windows file-time ticks to a timestamp without time zone; 0 is null."""
     t = _col(ticks).cast("long")
-    micros = F.floor(t / 10).cast("long")
+    # exact integer division: a double would lose the last microsecond
+    micros = F.floor(t.cast("decimal(20,0)") / F.lit(10)).cast("long")
     return F.when(t.isNotNull() & (t != 0), F.timestamp_add(
         "MICROSECOND", micros, F.lit(FILETIME_EPOCH).cast("timestamp_ntz")))

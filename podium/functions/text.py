@@ -44,7 +44,7 @@ def full_name(first, second, surname) -> Column:
 def clean_full_name(first, second, surname) -> Column:
     """Matching-ready name: trimmed parts, 'NaN'/'none' blanked, joined, '  ' -> ' ' once."""
     def part(p):
-        t = F.trim(_col(p))
+        t = F.regexp_replace(_col(p), r"(?U)^\s+|\s+$", "")
         return F.when(t.isNull() | t.isin("NaN", "none"), F.lit("")).otherwise(t)
     joined = F.concat_ws(" ", part(first), part(second), part(surname))
     # regexp_replace scans left to right without re-reading replaced text,

@@ -1,7 +1,13 @@
 """Reference SQL (DuckDB dialect) for jobs whose answer SQL can state.
 
-Each constant computes what the job of the same name returns, over views
-named after the tables; tests compare the Spark job with it.
+Each statement computes what the job of the same name returns, over views
+named after the tables; tests compare the Spark job with it.  Constants
+live beside the operators they check; this module only collects them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from podium.operators.files_sql import FILES_SQL
+from podium.operators.members_sql import MEMBERS_SQL
+from podium.operators.results_sql import RESULTS_SQL
+from podium.operators.sheets_sql import SHEETS_SQL
+
+ORACLE_SQL: dict[str, str] = {**RESULTS_SQL, **MEMBERS_SQL, **SHEETS_SQL, **FILES_SQL}
