@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -75,6 +76,9 @@ def enrich_results(conformed: DataFrame, rules: DataFrame, strict: bool = False)
     df = df.select(*ROW_KEY, "time_s",
                    *[normalize_text(c).alias(c) for c in TEXT_FIELDS])
     df = df.withColumn("sex", recode_sex("sex")).withColumn("lic_no", clean_licence("lic_no"))
+    # the rows feed both the race-walk positions and the main plan: keep them
+    # (memory first, disk when short) instead of conforming every sheet twice
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df = with_distances(df, rules)
     return df.select(
         *ROW_KEY,
