@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are written against: ANSI mode, UTC clock, adaptive
 # execution with skew-join splitting and coalescing of small shuffle outputs.
@@ -39,17 +39,26 @@ def build_session(master: str | None = None, app_name: str = "podium",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder in which jobs stage tables and cut long lineages.
 
-    On a cluster this setting names storage every executor can reach, and
-    jobs cut long lineages or stage intermediate tables there.  When it is
-    unset (a local test session) a fresh folder is made and registered.
+    This is ``spark.checkpoint.dir``, or else the folder already set with
+    ``setCheckpointDir``.  Executors and the driver must all reach it, so
+    only a local session, where they are one process, gets a fresh temporary
+    folder when neither is set; any other session fails with a clear message.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="podium-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if root:
+        if current.isEmpty():
+            sc.setCheckpointDir(root)
+        return root
+    if current.isDefined():
+        return current.get()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    root = tempfile.mkdtemp(prefix="podium-ckpt-")
+    sc.setCheckpointDir(root)
     return root
 
 
@@ -86,6 +95,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a table below the checkpoint root and read it back.
+
+    What follows starts from the stored rows: it survives lost executors and
+    does not run the steps before it again.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     if uri.startswith("file://"):
@@ -96,4 +117,4 @@ def local_path(uri: str) -> str:
 
 
 __all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "scratch_path",
-           "local_path"]
+           "ship_package", "stage", "local_path"]
