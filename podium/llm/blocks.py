@@ -31,6 +31,22 @@ def blocks_of(batches: Iterator[pa.RecordBatch], key: str = "block") -> Iterator
         yield pa.Table.from_batches(rest)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Batches sorted by ``key``, cut anew so that no run of equal values is split."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch[key].to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if last or (rest and rest[-1][key][-1].as_py() != values[0]):
+            yield pa.Table.from_batches([*rest, batch.slice(0, last)])
+            rest = []
+        rest.append(batch.slice(last))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
 def binary(parts: list[np.ndarray]) -> pa.Array:
     return pa.array([p.tobytes() for p in parts], pa.binary())
 

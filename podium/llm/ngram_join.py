@@ -25,10 +25,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.blocks import binary, blocks_of, joined
+from podium.llm.blocks import binary, blocks_of, joined, whole_groups
 from podium.llm.wordhash import hash_words, shingle_hashes
 from podium.operators.components import connected_components
 from podium.session import ship_package, stage
@@ -37,6 +37,7 @@ TILE = 256
 HUBS = 12
 SHARD_TOKENS = 2_000_000
 SPARE = 0.1
+BITMAP_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -55,21 +56,23 @@ class Overlap:
         return n - -(-n * self.part // self.whole)
 
 
-    def partner(self, n: np.ndarray, place: np.ndarray, members: np.ndarray) -> np.ndarray:
-        """For kinds of sets, sorted by size n, a possible partner up to that size, or -1.
+    def partner(self, element: np.ndarray, n: np.ndarray, place: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """For kinds of sets, sorted by element and size n, a possible partner up to that size, or -1.
 
-        ``place`` is where the first shared element stands in the set.  All kinds
-        that can be linked with each other are connected through these partners:
-        the partner chosen accepts the largest sets, so it also suits every
-        other partner of the same kind.
+        ``place`` is where the element, the first shared one, stands in the set.
+        All kinds that can be linked with each other at an element are connected
+        through these partners: the partner chosen accepts the largest sets, so
+        it also suits every other partner of the same kind.
         """
-        largest = (self.whole * n - (self.part + self.whole) * place) // self.part
-        at = np.arange(len(n))
-        best = np.maximum.accumulate(largest)
-        first = np.where(np.concatenate(([True], best[1:] > best[:-1])), at, 0)
-        first = np.maximum.accumulate(first)
-        upto = np.minimum(np.searchsorted(n, np.minimum(n, largest), "right"), at) - 1
-        found = np.where((upto >= 0) & (best[upto] >= n), first[upto], -1)
+        at, step = np.arange(len(n)), 1 << 32
+        fresh = np.concatenate(([True], element[1:] != element[:-1]))
+        base = np.cumsum(fresh) * step  # keeps running maxima and searches within an element
+        start = np.maximum.accumulate(np.where(fresh, at, 0))
+        largest = np.maximum((self.whole * n - (self.part + self.whole) * place) // self.part, 0)
+        best = np.maximum.accumulate(base + largest)
+        holder = np.maximum.accumulate(np.where(np.concatenate(([True], best[1:] > best[:-1])), at, 0))
+        upto = np.minimum(np.searchsorted(base + n, base + np.minimum(n, largest), "right"), at) - 1
+        found = np.where((upto >= start) & (best[upto] >= base + n), holder[upto], -1)
         return np.where((found < 0) & (members > 1) & (largest >= n), at, found)
 
 
@@ -247,6 +250,24 @@ def _possible(docs: DataFrame, sets: DataFrame, width: int, bound: Overlap) -> D
     return sets.join(counted, "key").filter(F.col("known") >= least).select("key", "lead", "n")
 
 
+def _slot(value: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 64 - BITMAP_BITS)
+
+
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """A bit for every slot that some value of the column falls into: 8 MB however many there are.
+
+    It lets tasks pass over most documents that are not asked for; the few
+    others that pass cost some work and change nothing.
+    """
+    slots = values.select(_slot(F.col(values.columns[0])).alias("slot"))
+    found = (slots.groupBy(F.shiftright("slot", 3).alias("byte"))
+             .agg(F.expr("bit_or(shiftleft(1, cast(slot & 7 as int)))").cast("int").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    bitmap[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap
+
+
 def _families(sets: DataFrame, bound: Overlap) -> DataFrame:
     """(key, family) of sets (key, elements) that share one of their rarest elements with another.
 
@@ -289,12 +310,12 @@ def _families(sets: DataFrame, bound: Overlap) -> DataFrame:
                     "key": pa.array(np.full(len(place), own["block"][0].as_py()))})
 
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for kinds in blocks_of(batches, "element"):
-            n, place, lead, many = (kinds[c].to_numpy() for c in ("n", "place", "lead", "members"))
-            to = bound.partner(n, place, many)
+        for kinds in whole_groups(batches, "element"):
+            element, n, place, lead, many = (kinds[c].to_numpy() for c in ("element", "n", "place", "lead", "members"))
+            to = bound.partner(element, n, place, many)
             live = to >= 0
             if live.any():
-                yield pa.record_batch({"element": kinds["element"].to_numpy()[live], "n": n[live], "place": place[live],
+                yield pa.record_batch({"element": element[live], "n": n[live], "place": place[live],
                                        "to": lead[to[live]], "lead": lead[live]})
 
     rare = stage(sets.select("key", "elements").mapInArrow(deal, SCATTERED)
@@ -387,13 +408,18 @@ def ngram_components(docs: DataFrame, width: int = 5, bound: Overlap = Overlap()
                  .agg(F.min("doc_id").alias("lead"), F.first("n_shingles").alias("n")), "distinct-sets")
     possible = stage(_possible(docs, sets, width, bound), "possible-sets")
 
+    wanted = _bitmap(possible.select("lead"))
+
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, own in shingle_sets(batch["text"], width):
-                yield pa.record_batch({"key": batch["key"].slice(first, len(own)), "elements": binary(own)})
-
-    stored = stage(docs.join(possible.select(F.col("lead").alias("doc_id"), "key"), "doc_id")
-                   .select("key", "text").mapInArrow(elements, "key long, elements binary"), "elements")
+            slot = batch["slot"].to_numpy()
+            texts = batch["text"].filter(pa.array((wanted[slot >> 3] >> (slot & 7)) & 1 == 1))
+            for _, sets in shingle_sets(texts, width):
+                sets = [s for s in sets if len(s)]
+                yield pa.record_batch({"key": pa.array([set_key(s) for s in sets], pa.int64()), "elements": binary(sets)})
+
+    stored = stage(docs.select("text", _slot(F.col("doc_id")).alias("slot"))
+                   .mapInArrow(elements, "key long, elements binary"), "elements")
     links = _linked(stored, _families(stored, bound), bound)
     component = connected_components(links)
     lead = sets.select("key", "lead").join(component.withColumnRenamed("node", "key"), "key", "left")
