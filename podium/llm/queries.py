@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import embeddings, language, mixing, ngram_join, quality
+from podium.llm import embeddings, hamming, language, masked_lm, mixing, ngram_join, page_text, pieces, quality
+from podium.session import stage
 
 GOOD_ENOUGH = 0.25
 
@@ -45,3 +46,25 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train_language_model(docs.filter("not held_out"))
     return (language.identify_languages(docs, model, ["doc_id", "held_out"])
             .withColumnRenamed("lang_score", "score"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(_table(spark, folder, "pages"), page_text.train_page_model())
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model of the whole corpus."""
+    docs = _table(spark, folder, "documents")
+    return masked_lm.score_documents(docs, masked_lm.train_masked_model(docs), ["doc_id"])
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest binary codes of every fiftieth embedding, among all of them."""
+    codes = stage(hamming.sign_codes(_table(spark, folder, "embeddings")), "codes")
+    return hamming.nearest_codes(codes, codes.filter("vec_id % 50 = 0"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again as a check."""
+    return pieces.encode_documents(_table(spark, folder, "documents"), ["doc_id"])

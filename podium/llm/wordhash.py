@@ -37,6 +37,18 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def prefix_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running sums from which ``span_hashes`` gives the hash of any span of the bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LOWER if lower else _BYTE)[data] * _power("up", len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of spans of bytes; equal spans have equal hashes wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (an invertible finaliser)."""
     h = h ^ (h >> np.uint64(31))
@@ -64,8 +76,8 @@ class Words:
         return np.repeat(np.arange(len(self)), np.diff(self.bounds))
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) for runs of texts of about CHUNK_BYTES; nulls are empty."""
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, bytes, offsets) for runs of texts of about ``size`` bytes; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -79,7 +91,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < n:
-        stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         stop = min(max(stop, row + 1), n)
         yield row, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
         row = stop
@@ -102,9 +114,7 @@ def hash_words(column: pa.Array, lower: bool = True) -> Iterator[Words]:
         over[:-1] = gap[1:]
         over[offsets[(offsets > 0)] - 1] = True
         ends = np.flatnonzero(over & ~gap) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_LOWER if lower else _BYTE)[data] * _power("up", n), out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _power("down", n)[starts])
+        hashes = span_hashes(prefix_sums(data, lower), starts, ends)
         yield Words(first, hashes, np.searchsorted(starts, offsets), starts, ends, data)
 
 
