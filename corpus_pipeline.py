@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language, mixing, ngram_join, quality
+from podium.llm import language, mixing, ngram_join, pieces, quality
 from podium.llm.queries import GOOD_ENOUGH
 from podium.session import stage
 
@@ -40,11 +40,17 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixing.mixed_documents(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Add the SentencePiece ids that training reads."""
+    return pieces.encode_documents(docs, ["doc_id", "lang", "source"])
+
+
 STAGES = [
     ("quality classifier", keep_good),
     ("language identification", keep_identified),
     ("near-duplicate removal", keep_one_of_each),
     ("source mixing", mix),
+    ("piece encoding", encode),
 ]
 
 
