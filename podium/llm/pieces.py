@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType
 
 from podium.llm.wordhash import prefix_sums, span_hashes, text_chunks
 from podium.session import ship_package
@@ -209,5 +210,5 @@ def encode_documents(docs: DataFrame, keep: list[str], model_path: str | None =
                     "n_pieces": pa.array(np.diff(bounds)),
                     "restored": pa.array(same, mask=missing)})
 
-    schema = docs.select(*keep).schema.add("piece_ids", "array<int>").add("n_pieces", "long").add("restored", "boolean")
+    schema = docs.select(*keep).schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "long").add("restored", "boolean")
     return docs.selectExpr(*[f"`{c}`" for c in keep], "text as __text").mapInArrow(encode, schema)
