@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from podium.llm.wordhash import text_chunks
 from podium.session import ship_package
 
-BUCKETS = 4096
+BUCKETS = 2048
 UNDETERMINED = "und"
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -39,7 +39,7 @@ def ngram_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         hashes, run = [], np.zeros(n, np.uint32)
         for width in range(1, 5):
             run = run[:max(n - width + 1, 0)] * np.uint32(0x01000193) + codes[width - 1:]
-            hashes.append(((run ^ np.uint32(width * 0x1E3779B1)) * np.uint32(0x85EBCA6B)) >> np.uint32(20))
+            hashes.append(((run ^ np.uint32(width * 0x1E3779B1)) * np.uint32(0x85EBCA6B)) >> np.uint32(21))
         for i in range(texts):
             a, b = offsets[i], offsets[i + 1]
             for width, h in enumerate(hashes, 1):
@@ -108,19 +108,22 @@ def train_language_model(labelled: DataFrame, per_language: int = 1500, ridge: f
                                        "x": pa.array([r.tobytes() for r in x.astype(np.float16)], pa.binary())})
 
     drawn = usable.filter(draw < share).select("text", "lang").mapInArrow(features, "lang string, x binary").toArrow()
-    x = np.frombuffer(b"".join(drawn["x"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32)
     y = np.searchsorted(languages, drawn["lang"].to_pylist())
+    x = np.empty((len(y), BUCKETS), np.float32)
+    for i, row in enumerate(drawn["x"]):
+        x[i] = np.frombuffer(row.as_buffer(), np.float16)
+    del drawn
     code = codewords(len(languages))
     # Every bit is a ridge regression to +1 or -1, languages weighing alike.
-    weight = (1 / np.maximum(np.bincount(y, minlength=len(languages)), 1))[y][:, None].astype(np.float32)
+    weight = (1 / np.bincount(y, minlength=len(languages))[y]).astype(np.float32)
     weight /= weight.sum()
-    mean = (weight * x).sum(0)
-    centred = x - mean
-    goal = code[y]
-    middle = (weight * goal).sum(0)
-    gram = centred.T @ (weight * centred)
+    mean, middle = weight @ x, weight @ code[y]
+    root = np.sqrt(weight)[:, None]
+    x -= mean
+    x *= root
+    gram = x.T @ x
     gram[np.diag_indices(BUCKETS)] += ridge * np.trace(gram) / 50
-    weights = np.linalg.solve(gram, centred.T @ (weight * (goal - middle)))
+    weights = np.linalg.solve(gram, x.T @ (root * (code[y] - middle)).astype(np.float32))
     return LanguageModel(languages, code, weights.astype(np.float32), (middle - mean @ weights).astype(np.float32))
 
 

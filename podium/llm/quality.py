@@ -77,11 +77,11 @@ def fit_cumulative_link(ids: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
     """
     seen = np.bincount(ids, minlength=SIZE)
     used = np.flatnonzero(seen >= least)
-    place = np.full(SIZE, -1)
-    place[used] = np.arange(len(used))
-    row = np.repeat(np.arange(len(grades)), np.diff(bounds))
-    keep = place[ids] >= 0
-    row, col = row[keep], place[ids[keep]]
+    place = np.full(SIZE, -1, np.int32)
+    place[used] = np.arange(len(used), dtype=np.int32)
+    col = place[ids]
+    keep = col >= 0
+    row, col = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(bounds))[keep], col[keep]
     n, w = len(grades), np.zeros(len(used))
     above = np.array([(grades > k).mean() for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
     cut = np.sort(-np.log(above / (1 - above)))
