@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,6 +12,7 @@ from podium.functions.times import clean_time, time_seconds
 from podium.operators.distances import with_distances
 from podium.operators.sheets import ROW_KEY, year_of_path
 from podium.schemas import RESULT_COLUMNS, RESULT_KEY, RESULTS_SCHEMA
+from podium.session import stage
 
 TEXT_FIELDS = ["race", "pos", "name", "sex", "age", "cat", "lic_no"]
 
@@ -46,13 +46,10 @@ def missing_names(rows: DataFrame) -> DataFrame:
 
 
 def validate_required(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Report of rows without a name; in strict mode the job fails on any."""
+    """Report of rows without a name; in strict mode any such row is an error, raised here."""
     report = missing_names(rows)
-    if strict:
-        report = report.withColumn(
-            "reason", F.raise_error(F.concat(F.lit("row without a name: "), F.col("path"),
-                                             F.lit(" "), F.col("sheet"), F.lit(" "),
-                                             F.col("row_idx").cast("string"))))
+    if strict and (first := report.first()) is not None:
+        raise ValueError(f"row without a name: {first['path']} {first['sheet']} {first['row_idx']}")
     return report
 
 
@@ -76,9 +73,9 @@ def enrich_results(conformed: DataFrame, rules: DataFrame, strict: bool = False)
     df = df.select(*ROW_KEY, "time_s",
                    *[normalize_text(c).alias(c) for c in TEXT_FIELDS])
     df = df.withColumn("sex", recode_sex("sex")).withColumn("lic_no", clean_licence("lic_no"))
-    # the rows feed both the race-walk positions and the main plan: keep them
-    # (memory first, disk when short) instead of conforming every sheet twice
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # the rows feed both the race-walk positions and the main plan: store them
+    # instead of conforming every sheet twice
+    df = stage(df, "conformed-results")
     df = with_distances(df, rules)
     return df.select(
         *ROW_KEY,

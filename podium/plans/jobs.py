@@ -230,12 +230,7 @@ def _member_names(spark, folder):
 
 
 def fuzzy_best_match(spark, folder):
-    return LK.fuzzy_best_match(_results(spark, folder), _member_names(spark, folder), "ratio")
-
-
-def compare_scorers(spark, folder):
-    sample = LK.sample_names(_results(spark, folder))
-    return LK.compare_scorers(sample, _member_names(spark, folder))
+    return LK.fuzzy_best_match(_results(spark, folder), _member_names(spark, folder))
 
 
 def sample_matches(spark, folder):
@@ -243,7 +238,8 @@ def sample_matches(spark, folder):
 
 
 def blocked_fuzzy_match(spark, folder):
-    return LK.blocked_fuzzy_match(_results(spark, folder), _member_names(spark, folder))
+    """The exact search: leaving pairs out by shared trigrams was slower and lost best matches."""
+    return LK.fuzzy_best_match(_results(spark, folder), _member_names(spark, folder))
 
 
 def link_results_to_members(spark, folder):

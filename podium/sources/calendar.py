@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Extensions of downloadable result files; the test is case-sensitive.
 RESULT_EXTENSIONS = [".xlsx", ".xls", ".csv"]
 
-_HREF = r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+_HREF = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 
 
 def page_period(url) -> tuple[F.Column, F.Column]:

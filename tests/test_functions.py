@@ -128,3 +128,14 @@ def test_names(spark):
     assert got == ["a ", "Joe ", "x y"]
     full = [r[0] for r in df.select(TX.full_name("f", "s", "l")).collect()]
     assert full == ["a  ", " Joe   NaN", "x none y"]
+
+
+def test_negative_times_and_long_spreadsheet_times(spark):
+    from pyspark.sql import functions as F
+
+    from podium.functions.times import format_minutes
+    from podium.sources.workbooks import _number_text
+    row = spark.range(1).select(format_minutes(F.lit(-65.525)).alias("a"), format_minutes(F.lit(65.525)).alias("b")).first()
+    assert (row["a"], row["b"]) == ("-1:05:31", "1:05:31")
+    assert _number_text("1.05", "time") == "25:12:00"
+    assert _number_text("0.5", "date") == "12:00:00"

@@ -16,10 +16,24 @@ RIGHT = ["joe smith", "thandi nkosi", "emile zola", "mary ann oneil", "ann",
          "y" * 70 + "x", "bob", "jo smith"]
 
 
+def lcs(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row = [0, *_next_row(row, x, b)]
+    return row[-1]
+
+
+def _next_row(row, x, b):
+    left = 0
+    for j, y in enumerate(b):
+        left = row[j] + 1 if x == y else max(row[j + 1], left)
+        yield left
+
+
 def brute_ratio(a, b):
     a, b = SC.preprocess(a), SC.preprocess(b)
     tot = len(a) + len(b)
-    return int(np.rint(200.0 * SC._lcs_dp(a, b) / tot)) if tot else 0
+    return int(np.rint(200.0 * lcs(a, b) / tot)) if tot else 0
 
 
 def names_df(spark, names):
@@ -37,20 +51,21 @@ def test_fuzzy_best_match_equals_brute_force(spark):
     assert set(got) == {x for x in LEFT if x is not None}
 
 
-def test_blocked_scores_are_exact(spark):
-    got = LK.blocked_fuzzy_match(names_df(spark, LEFT), names_df(spark, RIGHT)).collect()
-    for r in got:
-        assert r["similarity_score"] == brute_ratio(r["actual_name"], r["matched_name"])
+def test_name_chain_is_one_cluster(spark):
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)] + [("x", "y"), ("y", "x")]
+    got = TF.name_clusters(spark.createDataFrame(chain, "name string, similar_name string")).collect()
+    assert {(r["name"], r["cluster"], r["size"]) for r in got} == \
+        {(f"n{i:03d}", "n000", 300) for i in range(300)} | {("x", "x", 2), ("y", "x", 2)}
 
 
-def test_scorers_on_known_pairs():
-    assert list(SC.score_pairs("ratio", ["abc"], ["abc"])) == [100]
-    assert list(SC.score_pairs("token_sort_ratio", ["smith joe"], ["joe smith"])) == [100]
-    assert list(SC.score_pairs("partial_ratio", ["joe"], ["joe smith"])) == [100]
-    assert list(SC.score_pairs("QRatio", [""], ["x"])) == [0]
-    for s in SC.SCORERS:
-        v = SC.score_pairs(s, LEFT[:-1], (RIGHT * 2)[:len(LEFT) - 1])
-        assert ((v >= 0) & (v <= 100)).all(), s
+def test_similar_pairs_do_not_depend_on_row_order():
+    import pandas as pd
+    vec = [{"a": 0.8, "b": 0.6}, {"a": 0.6, "b": 0.8}, {"a": 0.7, "b": 0.714}, {"c": 1.0}]
+    left = pd.DataFrame({"name": list("pqrs"), "vec": vec, "lt": 0, "rt": 0})
+    right = left.iloc[::-1].reset_index(drop=True)
+    pairs = [{tuple(r) for r in TF._pairs_in_tile(0.8, 0.99999)(left, r)[["name", "similar_name"]].to_numpy()}
+             for r in (left, right)]
+    assert pairs[0] == pairs[1] and len(pairs[0]) == 6
 
 
 def test_trigram_join_equals_brute_force(spark):
