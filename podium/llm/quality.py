@@ -68,12 +68,13 @@ class QualityModel:
 
 
 def fit_cumulative_link(ids: np.ndarray, bounds: np.ndarray, grades: np.ndarray, levels: int,
-                        least: int = 4, passes: int = 300, sparsity: float = 2e-4) -> QualityModel:
+                        least: int = 4, passes: int = 300, sparsity: float = 1.0) -> QualityModel:
     """Fit weights and ordered thresholds by proximal gradient steps (numpy only).
 
     The log-likelihood of a grade is log(P(>= grade) - P(> grade)).  Features
-    in fewer than ``least`` texts keep weight 0; the penalty drives the rest
-    of the uninformative ones there, so long texts do not add up noise.
+    in fewer than ``least`` texts keep weight 0.  The penalty on the others
+    follows the chance slope of an uninformative feature of their frequency, so
+    that most of those get weight 0 too and long texts do not add up noise.
     """
     seen = np.bincount(ids, minlength=SIZE)
     used = np.flatnonzero(seen >= least)
@@ -86,6 +87,7 @@ def fit_cumulative_link(ids: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
     above = np.array([(grades > k).mean() for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
     cut = np.sort(-np.log(above / (1 - above)))
     balance = (n / (levels * np.maximum(np.bincount(grades, minlength=levels), 1)))[grades]
+    penalty = sparsity * np.sqrt(seen[used] / n / n)
     moment, cut_moment = np.zeros(len(used)), np.zeros(levels - 1)
     for _ in range(passes):
         score = np.bincount(row, weights=w[col], minlength=n)
@@ -102,7 +104,7 @@ def fit_cumulative_link(ids: np.ndarray, bounds: np.ndarray, grades: np.ndarray,
         cut_moment += cut_grad ** 2
         rate = 0.3 / np.sqrt(moment + 1e-10)
         w -= rate * grad
-        w = np.sign(w) * np.maximum(np.abs(w) - rate * sparsity, 0)
+        w = np.sign(w) * np.maximum(np.abs(w) - rate * penalty, 0)
         cut = np.sort(cut - 0.3 * cut_grad / np.sqrt(cut_moment + 1e-10))
     weights = np.zeros(SIZE, np.float32)
     weights[used] = w
