@@ -424,7 +424,8 @@ def ngram_components(docs: DataFrame, width: int = 5, bound: Overlap = Overlap()
     component = connected_components(links)
     lead = sets.select("key", "lead").join(component.withColumnRenamed("node", "key"), "key", "left")
     lead = lead.withColumn("component", F.coalesce("component", "key"))
-    smallest = lead.groupBy("component").agg(F.min("lead").alias("component_id"))
+    # Stored by itself, so that the join below can split a component that holds very many sets.
+    smallest = stage(lead.groupBy("component").agg(F.min("lead").alias("component_id")), "smallest-members")
     named = lead.join(smallest, "component").select("key", "component_id")
     return (described.join(named, "key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
