@@ -20,6 +20,7 @@ from podium.operators import distances as DI
 from podium.operators import forecast as FC
 from podium.operators import linkage as LK
 from podium.operators import members as M
+from podium.operators import records as RC
 from podium.operators import results as R
 from podium.operators import search as SR
 from podium.operators import sheets as S
@@ -31,7 +32,6 @@ from podium.sources import files as FI
 from podium.sources.tables import read_member_export, read_sheet_rows, read_table
 
 CURRENT_YEAR, CURRENT_MONTH = 2020, 6
-LINK_SCORE = 90
 
 
 def _rows(spark, folder):
@@ -162,11 +162,25 @@ def forecast_backtest(spark, folder):
     return FC.forecast_backtest(_results(spark, folder))
 
 
+def forecast_accuracy_by_band(spark, folder):
+    return FC.backtest_accuracy(forecast_backtest(spark, folder))
+
+
 def predict_runner(spark, folder):
     results = _results(spark, folder)
     return FC.predict_runner(results, _first_name_of_smallest_id(results))
 
 
+# ---- records and repeated keys ----------------------------------------------------
+
+def record_progression(spark, folder):
+    return RC.record_progression(_results(spark, folder), read_table(spark, folder, "race_dates"))
+
+
+def result_key_conflicts(spark, folder):
+    return RC.result_key_conflicts(_results(spark, folder), read_table(spark, folder, "manual_results"))
+
+
 # ---- ranking, search, summaries -------------------------------------------------
 
 def top_finishers_per_race(spark, folder):
@@ -242,19 +256,18 @@ def blocked_fuzzy_match(spark, folder):
     return LK.fuzzy_best_match(_results(spark, folder), _member_names(spark, folder))
 
 
+def _linked(spark, folder):
+    return LK.link_to_members(_results(spark, folder), M.member_match_names(_members(spark, folder)))
+
+
 def link_results_to_members(spark, folder):
-    results = _results(spark, folder)
-    members = M.member_match_names(_members(spark, folder))
-    targets = results.where(F.col("runner_contact_id").isNull() & F.col("name").isNotNull())
-    best = LK.fuzzy_best_match(targets, members.select(F.col("match_name").alias("name")))
-    ids = members.groupBy(F.col("match_name").alias("matched_name")).agg(
-        F.min("id").alias("member_id"))
-    linked = (best.where(F.col("similarity_score") >= LINK_SCORE)
-              .join(ids, "matched_name"))
-    return (targets.select("id", "name")
-            .join(linked, targets["name"] == linked["actual_name"])
-            .select("id", F.col("member_id").alias("runner_contact_id"),
-                    F.col("similarity_score").cast("int").alias("score")))
+    return _linked(spark, folder).select("id", F.col("member_id").alias("runner_contact_id"), "score")
+
+
+def linked_runner_history(spark, folder):
+    """Every member's results in the order they were run, by member key or else by name."""
+    return LK.member_history(_results(spark, folder), M.member_match_names(_members(spark, folder)),
+                             read_table(spark, folder, "race_dates"))
 
 
 def char_tfidf(spark, folder):
