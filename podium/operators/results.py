@@ -146,12 +146,15 @@ def next_id(target: DataFrame) -> int:
     return 0 if m is None else int(m) + 1
 
 
+def new_result_rows(enriched: DataFrame, target: DataFrame) -> DataFrame:
+    """Rows to append, with their place in the sheets: first row per key, keys absent from the target, new ids."""
+    fresh = absent_keys(first_per_key(enriched), target)
+    return number_rows(fresh, start=next_id(target)).select(*ROW_KEY, *RESULT_COLUMNS)
+
+
 def new_results(enriched: DataFrame, target: DataFrame) -> DataFrame:
-    """Rows to append: first row per key, keys absent from the target, new ids."""
-    firsts = first_per_key(enriched)
-    fresh = absent_keys(firsts, target)
-    numbered = number_rows(fresh, start=next_id(target))
-    return numbered.select(*RESULT_COLUMNS)
+    """Rows to append to the stored results."""
+    return new_result_rows(enriched, target).select(*RESULT_COLUMNS)
 
 
 def dedupe_results_by_key(results: DataFrame) -> DataFrame:

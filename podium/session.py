@@ -107,14 +107,5 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 __all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "scratch_path",
-           "ship_package", "stage", "local_path"]
+           "ship_package", "stage"]
