@@ -85,6 +85,26 @@ def drop_ambiguous_members(members: DataFrame, nulls_equal: bool = True) -> Data
     return out
 
 
+def member_outcomes(export: DataFrame, club: str = DEFAULT_MEMBER_CLUB) -> DataFrame:
+    """(id, outcome) of every export record: ``loaded``, or the first reason why it is refused.
+
+    The reasons are ``other club``, ``shared name`` and ``shared code``; the
+    last two look at all records of the club, and nulls count as equal.
+    """
+    out = prepared_members(export)
+    in_club = keep_club(out, club)
+    reason = F.when(~F.coalesce(F.contains("club_name", F.lit(club)), F.lit(False)), "other club")
+    for key, text in ((NAME_TRIPLE, "shared name"), ([ID_CODE], "shared code")):
+        shared = _ambiguous_keys(in_club, key).select(*[F.col(c).alias(f"_{text}_{c}") for c in key],
+                                                      F.lit(True).alias(text))
+        same = F.lit(True)
+        for c in key:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{text}_{c}"))
+        out = out.join(shared, same, "left")
+        reason = reason.when(F.col(text), text)
+    return out.select("id", reason.otherwise("loaded").alias("outcome"))
+
+
 def cast_member_types(members: DataFrame) -> DataFrame:
     """Dates, creation time and yes/no flags as real types; the rest stays text."""
     return (members

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.schemas import SHEET_ROWS_SCHEMA
 
@@ -31,6 +32,11 @@ def read_member_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_member_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a member export CSV with a header row, every column as text."""
-    return (spark.read.option("header", True).option("inferSchema", False)
-            .option("multiLine", True).option("escape", '"').csv(path))
+    """Read a member export CSV with a header row: ``ID`` as a number, the rest as text, empty fields as null.
+
+    Cells may hold line breaks, so one file is read by one task.
+    """
+    df = (spark.read.option("header", True).option("inferSchema", False)
+          .option("multiLine", True).option("escape", '"').csv(path))
+    return df.select([df[c].try_cast("long").alias(c) if c == "ID" else F.nullif(df[c], F.lit("")).alias(c)
+                      for c in df.columns])
