@@ -186,6 +186,11 @@ def test_main_text_of_unseen_layouts():
     assert page_text.main_text(model, None) == "" == page_text.main_text(model, "<")
 
 
+def test_text_after_a_self_closed_svg_stays():
+    page = '<p>One<svg class="a>b" />two<p>Three<svg><text>drawn</text></svg>four<svg/><p>Five'
+    assert [b.text for b in page_text.leaf_blocks(page)] == ["Onetwo", "Threefour", "Five"]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(i, url, second, kind, etag, extra=()):
         heads = [("ETag", etag)] * (etag is not None) + list(extra)
