@@ -432,7 +432,14 @@ def ngram_components(docs: DataFrame, width: int = 5, bound: Overlap = Overlap()
 
 
 def first_of_each_group(docs: DataFrame, width: int = 5, bound: Overlap = Overlap()) -> DataFrame:
-    """The documents that are the smallest doc_id of their group, with their own columns."""
-    kept = (ngram_components(docs, width, bound).filter(F.col("doc_id") == F.col("component_id"))
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of every group, with its own columns: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so that a doc_id may be null
+    (it comes last) or repeated.
+    """
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = ngram_components(rows.select(F.col("__row").alias("doc_id"), "text"), width, bound)
+    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first"))
+            .select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

@@ -91,6 +91,14 @@ def test_large_family_is_joined_in_tiles(spark, monkeypatch):
     assert got == dict(enumerate(label))
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(30)) for k in "abc")
+    rows = [(None, a), (5, a), (5, a), (3, a + " end"), (None, b), (None, b), (7, c), (7, "another text"), (None, None)]
+    got = ngram_join.first_of_each_group(docs_df(spark, [(*r, "a", "en") for r in rows]))
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(
+        [(3, a + " end"), (None, b), (7, c), (7, "another text"), (None, None)], key=str)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 16))
