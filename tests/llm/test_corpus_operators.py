@@ -180,6 +180,19 @@ def test_usual_texts_are_likelier_than_shuffled_ones(spark):
     assert got[0]["n_words"] == 60 and got[1001]["mean_log_likelihood"] is None and got[1002]["n_words"] == 0
 
 
+def test_rare_words_out_of_place_are_unlikely(spark):
+    rng = np.random.default_rng(12)
+
+    def text(moved):
+        """Each of 20 common words is followed by one of 150 rare words of its own, or of another's; made up."""
+        return " ".join(f"the{a} thing{(a + moved) % 20}x{b}" for a, b in zip(rng.integers(0, 20, 40), rng.integers(0, 150, 40)))
+
+    model = masked_lm.train_masked_model(docs_df(spark, [(i, text(0), "a", "en") for i in range(1000)]))
+    new = [(i, text(i % 2 * 7), "a", "en") for i in range(40)]
+    got = {r["doc_id"]: r["mean_log_likelihood"] for r in masked_lm.score_documents(docs_df(spark, new), model, ["doc_id"]).collect()}
+    assert min(got[i] for i in range(0, 40, 2)) > max(got[i] for i in range(1, 40, 2)) + 0.5
+
+
 def test_main_text_of_unseen_layouts():
     model, maker = page_text.train_page_model(300), PageMaker(77)
     right = total = 0
