@@ -24,10 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    model = language.train_language_model(docs)
-    return (language.identify_languages(docs, model, docs.columns)
-            .filter((F.col("lang_pred") != language.UNDETERMINED)).select(*docs.columns))
+    """Drop documents that are in none of the corpus's languages, or in a mixture."""
+    return language.in_known_languages(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

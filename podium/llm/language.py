@@ -83,6 +83,17 @@ class LanguageModel:
         order = np.sort(belief, 1)
         return fit.argmax(1), order[:, -1], order[:, -1] - order[:, -2]
 
+    def nearness(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Best class, how well its codeword is met (1 is exactly), and its lead over the second class.
+
+        Unlike the belief, both are low for a text in none of the languages.
+        """
+        if len(self.languages) == 1:
+            return np.zeros(len(features), int), np.ones(len(features)), np.ones(len(features))
+        met = np.clip(features @ self.weights + self.offset, -1, 1) @ self.code.T / self.code.shape[1]
+        order = np.sort(met, 1)
+        return met.argmax(1), order[:, -1].astype(float), (order[:, -1] - order[:, -2]).astype(float)
+
 
 def train_language_model(labelled: DataFrame, per_language: int = 1500, ridge: float = 1e-3) -> LanguageModel:
     """Fit on about ``per_language`` texts of each language, from (doc_id, text, lang).
@@ -156,3 +167,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], l
     rows = docs.select(*keep, F.col("text").alias("__text"), has_letter(F.col("text")).alias("__letter"))
     schema = docs.select(*keep).schema.add("lang_pred", "string").add("lang_score", "double").add("lang_ambiguous", "boolean")
     return rows.mapInArrow(predict, schema)
+
+
+def in_known_languages(docs: DataFrame, lost: float = 0.001) -> DataFrame:
+    """The documents written in one of the languages that ``docs`` is labelled with.
+
+    A tenth of the documents is held out of the training.  The bounds for a
+    text's nearness and lead are those that all but a share ``lost`` of the
+    rightly identified ones among them reach.  Without labels, every document
+    with a letter stays; one language alone gives nothing to tell it from.
+    """
+    ship_package(docs.sparkSession)
+    lettered = docs.filter(has_letter(F.col("text")))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(10)) == 0
+    model = train_language_model(lettered.filter(~held_out))
+    if not model.languages:
+        return lettered
+    names = pa.array(model.languages)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, x in ngram_features(batch["text"]):
+                best, near, lead = model.nearness(x)
+                rows = batch.slice(first, len(x))
+                yield pa.record_batch({c: rows[c] for c in rows.schema.names} | {
+                    "__best": names.take(pa.array(best)), "__near": pa.array(near), "__lead": pa.array(lead)})
+
+    def measured(rows: DataFrame) -> DataFrame:
+        schema = rows.select("*").schema.add("__best", "string").add("__near", "double").add("__lead", "double")
+        return rows.mapInArrow(measure, schema)
+
+    near, lead = (measured(lettered.filter(held_out).select("text", "lang")).filter("__best = lang")
+                  .agg(*(F.percentile_approx(c, lost, 100_000) for c in ("__near", "__lead"))).first())
+    if near is None:
+        return lettered
+    # Sums of floats differ a little with the number of texts in a batch.
+    return measured(lettered).filter((F.col("__near") >= near - 1e-4) & (F.col("__lead") >= lead - 1e-4)).select(*docs.columns)

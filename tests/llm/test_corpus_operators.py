@@ -154,6 +154,18 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_languages(docs_df(spark, rows[:5]), nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    rng = np.random.default_rng(16)
+    stems = {"aa": "the and ing tion er", "bb": "der und ung ich sch", "cc": "que los ción el as"}
+    known = [(i, "".join(rng.choice(stems[k].split() + [" "], 80)), "a", k) for i in range(600) for k in [list(stems)[i % 3]]]
+    # Made-up texts of letters that no language above has.
+    other = [(i, "".join(rng.choice(list("жщкбвмъ "), 200)), "a", None) for i in range(1000, 1040)]
+    kept = {r["doc_id"] for r in language.in_known_languages(docs_df(spark, known + other)).collect()}
+    assert len(kept & set(range(600))) >= 594 and len(kept - set(range(600))) <= 2
+    unlabelled = docs_df(spark, [(*r[:3], None) for r in known[:5]] + [(9, "12 3", "a", None)])
+    assert language.in_known_languages(unlabelled).count() == 5
+
+
 def test_grades_on_held_out_texts(spark):
     rng = np.random.default_rng(7)
     rows, grades = [], []
