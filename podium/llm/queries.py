@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import embeddings, hamming, language, masked_lm, mixing, ngram_join, page_text, pieces, quality
+from podium.llm import (embeddings, filter_audit, hamming, language, masked_lm, mixing, ngram_join, page_text, pieces,
+                        prefix_forest, quality, vector_codes)
 from podium.session import stage
 
 GOOD_ENOUGH = 0.25
@@ -68,3 +69,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, decoded again as a check."""
     return pieces.encode_documents(_table(spark, folder, "documents"), ["doc_id"])
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, with its error."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty rows with the largest inner product for every twentieth embedding, among all of them."""
+    return prefix_forest.nearest_by_product(_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at every place in every order, per language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
