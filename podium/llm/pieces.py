@@ -23,8 +23,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 from podium.llm.wordhash import prefix_sums, span_hashes, text_chunks
 from podium.session import ship_package
 
-CHUNK = 1 << 22
-REMEMBERED = 1_000_000
+CHUNK, RUN = 1 << 20, 1 << 18
+REMEMBERED = 500_000
 NONE = np.int64(1) << 40
 SPACE_MARK = "▁"
 
@@ -142,6 +142,14 @@ class Encoder:
         self.begin, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
 
+    def _encode_new(self, data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode segments in runs of bounded size, however long the text is that they come from."""
+        total = np.cumsum(ends - starts)
+        cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], RUN)), len(starts)))
+        parts = [encode_segments(self.table, data, sums, starts[a:b], ends[a:b]) for a, b in zip(cuts, cuts[1:])]
+        sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate(([0], np.cumsum(sizes)))
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, ids, bounds) of runs of texts; a null or empty text has no ids."""
         column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -166,7 +174,7 @@ class Encoder:
             new = place == len(self.known)
             new[~new] = self.known[place[~new]] != words[~new]
             if new.any():
-                ids, bounds = encode_segments(self.table, data, sums, starts[at[new]], ends[at[new]])
+                ids, bounds = self._encode_new(data, sums, starts[at[new]], ends[at[new]])
                 self.known = np.insert(self.known, place[new], words[new])
                 self.begin = np.insert(self.begin, place[new], bounds[:-1] + len(self.ids))
                 self.count = np.insert(self.count, place[new], np.diff(bounds))
