@@ -22,6 +22,7 @@ from podium.llm.labelled_pages import PageMaker
 from podium.session import ship_package
 
 SLOTS = 1 << 14
+DEEPEST = 512  # as in browsers, elements are nested no deeper
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol option p pre search "
@@ -30,10 +31,13 @@ EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sour
 # A new one of these ends an open one that its author did not close.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
                 "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+# A quote opens a value only right after an equals sign; nothing is read twice, so time is linear in the page.
+ATTRIBUTES = r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"  # an svg element may be closed in its own tag
-    r"|<(script|style|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"  # an svg element may be closed in its own tag
+    rf"|<(script|style|title|noscript|template|iframe|svg)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 PARTS = re.compile(r"[a-z]+")
 
@@ -83,7 +87,7 @@ def leaf_blocks(page: str) -> list[Block]:
                 if path[depth][0] == tag:
                     del path[depth:]
                     break
-        elif tag not in EMPTY_TAGS:
+        elif tag not in EMPTY_TAGS and len(path) < DEEPEST:
             ends = SELF_CLOSING.get(tag)
             if ends:
                 while path and path[-1][0] in ends:
