@@ -363,9 +363,7 @@ def _linked(sets: DataFrame, families: DataFrame, bound: Overlap) -> DataFrame:
     ids = groups.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     pairs = (ids.select("family", F.col("own").alias("own_a"), F.col("tile").alias("tile_a"))
              .join(ids.select("family", F.col("own").alias("own_b"), F.col("tile").alias("tile_b")), "family")
-             .withColumn("a", F.struct(F.coalesce("own_a", F.lit(0)), F.col("own_a").isNotNull(), "tile_a"))
-             .withColumn("b", F.struct(F.coalesce("own_b", F.lit(0)), F.col("own_b").isNotNull(), "tile_b"))
-             .filter("(own_a is null and own_b is null and tile_a <= tile_b) or (not own_a <=> own_b and hash(a) <> hash(b) "
+             .filter("(own_a is null and own_b is null and tile_a <= tile_b) or (not own_a <=> own_b "
                      "and (own_b is null or own_a < own_b))")
              .withColumn("block", F.xxhash64("family", "own_a", "tile_a", F.lit("with"), "own_b", "tile_b"))
              .select("family", "block", F.explode(F.array_distinct(F.array(
