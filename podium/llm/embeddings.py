@@ -67,16 +67,19 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, missed: f
     is missed with a probability of at most ``missed``, closer ones far less.
     Null, empty and zero vectors and those with null or non-finite components
     link with nothing, nor do vectors of different lengths with each other.
-    Identical vectors are compared once and counted in full.  Buckets of
+    Identical vectors are compared once and counted in full.  Every row gives
+    a row, also where a vec_id is repeated.  A null vec_id names no component
+    but that of a vector linked only with others without one.  Buckets of
     any size are compared in tiles of bounded size, in separate tasks.
     """
     ship_package(vectors.sparkSession)
     ids = vectors.select("vec_id", F.transform("embedding", lambda v: v.cast("double")).alias("x"))
-    usable = ids.filter(F.coalesce(F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-                                   & F.exists("x", lambda v: v != 0), F.lit(False)))
-    members = stage(usable.withColumn("same", F.struct(F.xxhash64("x"), F.xxhash64(F.lit(1), "x"))), "vectors")
-    groups = stage(members.groupBy("same").agg(F.min("vec_id").alias("lead"), F.count("*").alias("copies"),
-                                               F.first("x").alias("x")), "vector-groups")
+    usable = F.coalesce(F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+                        & F.exists("x", lambda v: v != 0), F.lit(False))
+    members = stage(ids.filter(usable).withColumn("same", F.struct(F.xxhash64("x"), F.xxhash64(F.lit(1), "x"))), "vectors")
+    groups = stage(members.groupBy("same").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"),
+                                               F.first("x").alias("x"))
+                   .withColumn("lead", F.monotonically_increasing_id()), "vector-groups")
     bits, tables = table_shape(groups.count(), threshold, missed)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +144,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, missed: f
     found = stage(placed.repartition("block").sortWithinPartitions("block")
                   .mapInArrow(compare, "lead long, links long, root long"), "links")
     component = connected_components(found.select("lead", "root"))
-    per_group = (groups.select("same", "lead", "copies")
+    per_group = (groups.select("same", "smallest", "lead", "copies")
                  .join(found.groupBy("lead").agg(F.sum("links").alias("links")), "lead", "left")
                  .join(component.withColumnRenamed("node", "lead"), "lead", "left")
-                 .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                         F.coalesce("component", "lead").alias("component_id")))
-    linked = members.select("vec_id", "same").join(per_group, "same").select("vec_id", "n_links", "component_id")
-    alone = ids.select("vec_id").join(members.select("vec_id"), "vec_id", "left_anti")
-    return (linked.unionByName(alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+                 .withColumn("component", F.coalesce("component", "lead"))
+                 .select("same", "smallest", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    per_group = stage(per_group, "linked-groups")
+    names = per_group.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    named = per_group.join(names, "component").select("same", "n_links", "component_id")
+    linked = members.select("vec_id", "same").join(named, "same").select("vec_id", "n_links", "component_id")
+    alone = ids.filter(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
