@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -113,6 +114,15 @@ def test_vector_links_equal_brute_force(spark):
     assert got[50]["component_id"] == 0 and not got[50]["kept"]
 
 
+def test_every_vector_row_gives_a_row_with_odd_ids(spark):
+    one, two = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
+    rows = [(1, one), (1, None), (2, one), (2, two), (None, one), (None, [5.0, 5.0, -9.0]), (None, None)]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([
+        (1, 2, 1, True), (1, 0, 1, True), (2, 2, 1, False), (2, 0, 2, True), (None, 2, 1, False), (None, 0, None, True),
+        (None, 0, None, True)], key=repr)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = rng.integers(-2**63, 2**63 - 1, 500)
@@ -224,6 +234,19 @@ def test_text_after_a_self_closed_svg_stays():
     assert [b.text for b in page_text.leaf_blocks(page)] == ["Onetwo", "Threefour", "Five"]
 
 
+def test_malformed_tags_lose_no_text():
+    def text(page):
+        return [b.text for b in page_text.leaf_blocks(page)]
+    # Pages written wrongly on purpose.
+    assert text("<p title=it's>One</p><p>Two isn't three</p><p>End</p>") == ["One", "Two isn't three", "End"]
+    assert text('<p class="a"">Kept text</p>') == ["Kept text"]
+    assert text('<p title="a > b" data-x=\'>\'>One</p><!--><p>Two</p><script src=">">x</script><p>Three') == ["One", "Two", "Three"]
+    start = time.perf_counter()
+    for piece in ('<a title="x>word ', "<a title='", "<a ", "<!", "<div>word ", "<div></p>", '<svg class="'):
+        page_text.leaf_blocks(piece * (200_000 // len(piece)))
+    assert time.perf_counter() - start < 7
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(i, url, second, kind, etag, extra=()):
         heads = [("ETag", etag)] * (etag is not None) + list(extra)
