@@ -432,12 +432,13 @@ def ngram_components(docs: DataFrame, width: int = 5, bound: Overlap = Overlap()
 def first_of_each_group(docs: DataFrame, width: int = 5, bound: Overlap = Overlap()) -> DataFrame:
     """One document of every group, with its own columns: the one with the smallest doc_id.
 
-    Rows are told apart by a key of their own, so that a doc_id may be null
-    (it comes last) or repeated.
+    A doc_id may be null (it comes last) or repeated: rows are told apart by a
+    64-bit hash of doc_id and text, and of rows equal in both, one stays.
     """
-    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
     groups = ngram_components(rows.select(F.col("__row").alias("doc_id"), "text"), width, bound)
-    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    names = rows.groupBy("__row").agg(F.min("doc_id").alias("doc_id"))
+    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(names, "__row")
             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first"))
             .select("first.__row"))
-    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
