@@ -50,7 +50,17 @@ WHERE link <> '' AND (ends_with(link, '.xlsx') OR ends_with(link, '.xls') OR end
   AND (year < 2020 OR (year = 2020 AND month <= 6))
 """
 
+PENDING_DOWNLOADS_SQL = f"""
+WITH l AS ({HARVEST_RESULT_LINKS_SQL}), bad AS ({LIST_UNREADABLE_FILES_SQL}),
+p AS (SELECT l.*, '/data/results/' || year || '/' || ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month]
+             || '/' || file_name AS path FROM l)
+SELECT p.*, CASE WHEN f.path IS NULL THEN 'missing' WHEN f.length = 0 THEN 'empty' ELSE 'corrupt' END AS status
+FROM p LEFT JOIN result_files f ON f.path = p.path LEFT JOIN bad ON bad.path = p.path
+WHERE f.path IS NULL OR f.length = 0 OR bad.reason = 'corrupt'
+"""
+
 FILES_SQL = {
+    "pending_downloads": PENDING_DOWNLOADS_SQL,
     "scan_result_files": SCAN_RESULT_FILES_SQL,
     "duplicate_book_names": DUPLICATE_BOOK_NAMES_SQL,
     "list_unreadable_files": LIST_UNREADABLE_FILES_SQL,

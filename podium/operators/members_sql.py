@@ -66,7 +66,30 @@ SELECT id,
 FROM m
 """
 
+_EXPORT_CREATED = _NORM.format(x='"Created"')
+
+MEMBERSHIP_ON_RACE_DAY_SQL = f"""
+WITH r AS (
+  SELECT r.id AS result_id, r.runner_contact_id AS member_id, d.race_date
+  FROM race_results r JOIN race_dates d ON d.race = r.race WHERE r.runner_contact_id IS NOT NULL),
+u AS (
+  SELECT result_id, {_NORM.format(x="Club_Name")} AS club_name FROM (
+    SELECT r.result_id, m.Club_Name, row_number() OVER (PARTITION BY r.result_id ORDER BY m.recorded_at DESC, m.update_id DESC) AS n
+    FROM r JOIN member_updates m ON m.ID = r.member_id AND m.recorded_at < r.race_date) WHERE n = 1),
+e AS (
+  SELECT r.result_id, min({_NORM.format(x="m.Club_Name")}) AS club_name
+  FROM r JOIN (SELECT *, {_EXPORT_CREATED} AS c FROM member_export) m ON m.ID = r.member_id
+  WHERE coalesce(CASE WHEN regexp_matches(c, '^[0-9]{{14}}$') THEN try_strptime(c, '%Y%m%d%H%M%S') END < r.race_date, true)
+  GROUP BY r.result_id),
+b AS (
+  SELECT r.*, CASE WHEN u.result_id IS NOT NULL THEN 'update' WHEN e.result_id IS NOT NULL THEN 'export' ELSE 'none' END AS source,
+         CASE WHEN u.result_id IS NOT NULL THEN u.club_name ELSE e.club_name END AS club_name
+  FROM r LEFT JOIN u ON u.result_id = r.result_id LEFT JOIN e ON e.result_id = r.result_id)
+SELECT result_id, member_id, race_date, source, club_name, coalesce(contains(club_name, 'kestrel park'), false) AS is_member FROM b
+"""
+
 MEMBERS_SQL = {
+    "membership_on_race_day": MEMBERSHIP_ON_RACE_DAY_SQL,
     "full_name": FULL_NAME_SQL,
     "clean_full_name": CLEAN_FULL_NAME_SQL,
     "normalize_nationality": NORMALIZE_NATIONALITY_SQL,

@@ -10,6 +10,8 @@ the data with a one-row lookup.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from podium.operators import linkage as LK
 from podium.operators import members as M
 from podium.operators import records as RC
 from podium.operators import results as R
+from podium.operators import runners as RU
 from podium.operators import search as SR
 from podium.operators import sheets as S
 from podium.operators import stats as ST
@@ -29,9 +32,12 @@ from podium.operators import tfidf as TF
 from podium.plans import loading as L
 from podium.sources import calendar as CAL
 from podium.sources import files as FI
+from podium.session import stage, table_path
+from podium.sources.sinks import publish_table
 from podium.sources.tables import read_member_export, read_sheet_rows, read_table
 
 CURRENT_YEAR, CURRENT_MONTH = 2020, 6
+LOG = logging.getLogger(__name__)
 
 
 def _rows(spark, folder):
@@ -151,19 +157,31 @@ def forecast_next_time(spark, folder):
 
 
 def forecast_all_runners(spark, folder):
-    return FC.forecast_all_runners(_results(spark, folder))
+    """Forecasts of every runner and band, published as the table ``forecasts``."""
+    return publish_table(FC.forecast_all_runners(_results(spark, folder)), table_path(spark, "forecasts"))
+
+
+def forecast_member_horizon(spark, folder):
+    """Each member's next three finish times per band, published as the table ``member_forecasts``."""
+    return publish_table(FC.forecast_member_horizon(linked_runner_history(spark, folder)), table_path(spark, "member_forecasts"))
 
 
 def forecast_report(spark, folder):
-    return FC.forecast_report(forecast_all_runners(spark, folder))
+    return FC.forecast_report(FC.forecast_all_runners(_results(spark, folder)))
 
 
 def forecast_backtest(spark, folder):
-    return FC.forecast_backtest(_results(spark, folder))
+    """Forecasts of every last race; their accuracy is added to the table ``forecast_accuracy``."""
+    backtest = stage(FC.forecast_backtest(_results(spark, folder)), "backtest")
+    L.store_accuracy(FC.backtest_accuracy(backtest), table_path(spark, "forecast_accuracy"))
+    return backtest
 
 
 def forecast_accuracy_by_band(spark, folder):
-    return FC.backtest_accuracy(forecast_backtest(spark, folder))
+    """Accuracy of this run's forecasts, added to those of earlier runs in ``forecast_accuracy``."""
+    accuracy = stage(FC.backtest_accuracy(FC.forecast_backtest(_results(spark, folder))), "accuracy")
+    L.store_accuracy(accuracy, table_path(spark, "forecast_accuracy"))
+    return accuracy
 
 
 def predict_runner(spark, folder):
@@ -173,6 +191,24 @@ def predict_runner(spark, folder):
 
 # ---- records and repeated keys ----------------------------------------------------
 
+def unify_runner_names(spark, folder):
+    """One name for every runner; the table ``unified_results`` has the results under these names."""
+    results = _results(spark, folder)
+    runners = stage(RU.unify_runner_names(results), "unified-names")
+    publish_table(RU.with_runner_names(results, runners), table_path(spark, "unified_results"), ["race_year"])
+    return runners
+
+
+def membership_on_race_day(spark, folder):
+    export = M.cast_member_types(M.prepared_members(read_member_export(spark, folder)))
+    return RU.membership_on_race_day(_results(spark, folder), read_table(spark, folder, "race_dates"),
+                                     export.select("id", "created", "club_name"), read_table(spark, folder, "member_updates"))
+
+
+def check_race_distances(spark, folder):
+    return RU.check_race_distances(build_results(spark, folder), _results(spark, folder))
+
+
 def record_progression(spark, folder):
     return RC.record_progression(_results(spark, folder), read_table(spark, folder, "race_dates"))
 
@@ -261,7 +297,10 @@ def _linked(spark, folder):
 
 
 def link_results_to_members(spark, folder):
-    return _linked(spark, folder).select("id", F.col("member_id").alias("runner_contact_id"), "score")
+    """Results linked to a member by name; the table ``linked_results`` has all results with their keys filled."""
+    linked = stage(_linked(spark, folder), "linked-results")
+    publish_table(LK.with_member_keys(_results(spark, folder), linked), table_path(spark, "linked_results"), ["race_year"])
+    return linked.select("id", F.col("member_id").alias("runner_contact_id"), "score")
 
 
 def linked_runner_history(spark, folder):
@@ -351,7 +390,10 @@ def build_results(spark, folder):
 
 
 def replace_results(spark, folder):
-    return L.replace_results(_rows(spark, folder))
+    """Replace the table ``ingested_results``; the number of rejected rows goes to the log."""
+    table, rejected = L.replace_results(_rows(spark, folder), table_path(spark, "ingested_results"))
+    LOG.info("%d rows rejected for a missing name", rejected)
+    return table
 
 
 # ---- sheets -----------------------------------------------------------------------------
@@ -423,5 +465,12 @@ def filetime_to_timestamp(spark, folder):
 
 
 def harvest_result_links(spark, folder):
-    return CAL.harvest_result_links(read_table(spark, folder, "calendar_pages"),
-                                    CURRENT_YEAR, CURRENT_MONTH)
+    """Result-file links of the calendar, published by month as the table ``download_list``."""
+    links = CAL.harvest_result_links(read_table(spark, folder, "calendar_pages"), CURRENT_YEAR, CURRENT_MONTH)
+    return publish_table(links, table_path(spark, "download_list"), ["year", "month"])
+
+
+def pending_downloads(spark, folder):
+    """Result files on the calendar that are missing, empty or corrupt in the download folder."""
+    links = CAL.harvest_result_links(read_table(spark, folder, "calendar_pages"), CURRENT_YEAR, CURRENT_MONTH)
+    return FI.pending_downloads(links, _files(spark, folder), list_unreadable_files(spark, folder))

@@ -95,6 +95,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the stored table ``name``: below the setting spark.podium.tables, or else in the shared folder."""
+    root = spark.conf.get("spark.podium.tables", None) or f"{checkpoint_root(spark).rstrip('/')}/tables"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the checkpoint root and read it back.
 
@@ -108,4 +114,4 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 __all__ = ["RECOMMENDED_CONF", "build_session", "checkpoint_root", "scratch_path",
-           "ship_package", "stage"]
+           "ship_package", "stage", "table_path"]

@@ -41,8 +41,3 @@ def harvest_result_links(pages: DataFrame, current_year: int, current_month: int
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "link")
             .distinct()
             .withColumn("file_name", F.substring_index("link", "/", -1)))
-
-
-def write_download_list(links: DataFrame, path: str) -> None:
-    """Write the download list partitioned by year and month."""
-    links.write.mode("overwrite").partitionBy("year", "month").parquet(path)

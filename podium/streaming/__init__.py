@@ -1,12 +1,11 @@
 """Structured Streaming loaders for result sheets, member records and calendar pages.
 
 Every loader reads a folder of arriving Parquet files as a stream and
-processes micro-batches with ``foreachBatch``.  A batch is first landed in a
-table partitioned by batch id with partition overwrite, so a batch replayed
-after a failure replaces its own rows instead of adding them again.  The
-published table is then rebuilt from everything landed, so decisions that
-need whole sheets or all records (header rows, shared member keys) always
-see complete input.  Progress lives in the stream's checkpoint folder.
+processes micro-batches with ``foreachBatch``.  What a batch gives is landed
+in a table partitioned by batch id with partition overwrite, so a batch
+replayed after a failure replaces its own rows instead of adding them again.
+Stored tables are made from the landed rows: appended to by key, or published
+as a new version.  Progress lives in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def land_batch(batch: DataFrame, batch_id: int, landing_path: str) -> None:
+def land_batch(batch: DataFrame, batch_id: int, landing_path: str, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under its own batch-id partition (replays overwrite it)."""
     (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(landing_path))
+     .partitionBy(*(partition_by or ["_batch"])).parquet(landing_path))
 
 
 def read_landed(spark: SparkSession, landing_path: str) -> DataFrame:

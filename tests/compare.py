@@ -7,7 +7,7 @@ import math
 import duckdb
 
 TABLES = ["sheet_rows", "result_files", "race_results", "legacy_results", "race_dates", "manual_results", "member_export",
-          "calendar_pages", "distance_overrides"]
+          "member_updates", "calendar_pages", "distance_overrides"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

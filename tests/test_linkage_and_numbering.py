@@ -51,6 +51,17 @@ def test_fuzzy_best_match_equals_brute_force(spark):
     assert set(got) == {x for x in LEFT if x is not None}
 
 
+def test_few_name_pairs_are_scored():
+    rng = np.random.default_rng(2)
+    parts = ["".join(rng.choice(list("abcdefghijklmnoprstuv"), 6)) for _ in range(300)]
+    right = sorted({f"{a} {b}" for a, b in rng.choice(parts, (600, 2))} | {"", "z" * 90})
+    left = [n[:3] + n[4:] for n in right[::3]] + ["q" * 70, "", right[5]]
+    place, score, scored = SC.best_ratios(left, right)
+    every = SC.ratio_matrix(left, right)
+    assert (place == every.argmax(1)).all() and (score == every.max(1)).all()
+    assert scored < 0.1 * every.size
+
+
 def test_name_chain_is_one_cluster(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)] + [("x", "y"), ("y", "x")]
     got = TF.name_clusters(spark.createDataFrame(chain, "name string, similar_name string")).collect()
@@ -110,4 +121,3 @@ def test_sample_is_seeded_and_sized(spark):
     a = [r[0] for r in LK.sample_names(names).collect()]
     b = [r[0] for r in LK.sample_names(names.repartition(7)).collect()]
     assert len(a) == 5 and sorted(a) == sorted(b)
-    assert F is not None

@@ -3,11 +3,12 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
+from podium.operators import results as R
 from podium.operators import sheets as S
 from podium.plans import loading as L
 from podium.schemas import SHEET_ROWS_SCHEMA
+from podium.session import scratch_path
+from podium.sources.sinks import publish_table, read_published
 from podium.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -79,7 +80,12 @@ def test_load_is_idempotent(spark):
 
 def test_replace_results_keeps_text(spark):
     rows = spark.createDataFrame(made_up_rows(), SHEET_ROWS_SCHEMA)
-    got = {(r["sheet"], r["row_idx"]): r for r in L.replace_results(rows).collect()}
+    path = scratch_path(spark, "replaced")
+    publish_table(spark.range(5), path)
+    table, rejected = L.replace_results(rows, path)
+    assert rejected == R.missing_names(S.conform_result_sheets(rows)).count()
+    assert read_published(spark, path).count() == table.count()
+    got = {(r["sheet"], r["row_idx"]): r for r in table.collect()}
     assert got[("10km", 2)]["name"] == "Ann Lee" and got[("10km", 2)]["sex"] == "F"
     assert got[("10km", 3)]["age"] is not None and got[("10km", 2)]["pos"] == 1
 
@@ -100,4 +106,3 @@ def test_cleaning_plans_stay_in_the_jvm(spark):
         plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution() \
             .executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, name
-    assert F is not None
