@@ -1,7 +1,6 @@
 """Tiled and blocked jobs against brute force on small made-up names."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from podium.operators import linkage as LK
 from podium.operators import results as R
@@ -51,6 +50,11 @@ def test_fuzzy_best_match_equals_brute_force(spark):
     assert set(got) == {x for x in LEFT if x is not None}
 
 
+def test_an_empty_name_has_no_terms(spark):
+    got = TF.char_tfidf(names_df(spark, ["", "aab", "b"])).collect()
+    assert {(r["name"], r["term"]) for r in got} == {("aab", "a"), ("aab", "b"), ("b", "b")}
+
+
 def test_few_name_pairs_are_scored():
     rng = np.random.default_rng(2)
     parts = ["".join(rng.choice(list("abcdefghijklmnoprstuv"), 6)) for _ in range(300)]
