@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.functions.text import normalize_text
+
 # Header cells that mark a result list start with one of these words (any case).
 CLUB_MARKERS = ["club", "teamname"]
 
@@ -357,6 +359,22 @@ def sheet_report(rows: DataFrame) -> DataFrame:
     return sheet_layout(rows).select(*SHEET_KEY, "kind", "header_row", "status")
 
 
+def _runner_rows(rows: DataFrame, layout: DataFrame | None = None) -> DataFrame:
+    """Data rows of the kept sheets with at least two non-null cells, and their layout."""
+    kept = (sheet_layout(rows) if layout is None else layout).where(F.col("status") == "ok")
+    return rows_with_layout(rows, kept).where(_is_data_row() & (non_null_count("cells") >= 2))
+
+
+def race_entries(rows: DataFrame) -> DataFrame:
+    """Everyone in the kept sheets, whatever their club: path, sheet, race_year, club, time.
+
+    ``club`` is the first filled club cell of the row in normal spelling, or null.
+    """
+    clubs = F.transform(F.col("club_cols"), lambda i: normalize_text(_cell(i)))
+    return _runner_rows(rows).select(*SHEET_KEY, year_of_path("path").alias("race_year"),
+                                     F.get(F.filter(clubs, lambda c: c != ""), F.lit(0)).alias("club"), _field("time").alias("time"))
+
+
 CONFORMED_COLUMNS = ["path", "sheet", "row_idx", "race", "pos", "name", "time", "sex",
                      "age", "cat", "lic_no"]
 
@@ -370,12 +388,7 @@ def conform_result_sheets(rows: DataFrame, club_pattern: str = DEFAULT_CLUB_PATT
     least two non-null cells whose club cell mentions the club.  Values are
     the cell texts unchanged.
     """
-    if layout is None:
-        layout = sheet_layout(rows)
-    kept = layout.where(F.col("status") == "ok")
-    joined = rows_with_layout(rows, kept)
-    out = joined.where(_is_data_row() & (non_null_count("cells") >= 2)
-                       & _club_match(club_pattern).isNotNull())
+    out = _runner_rows(rows, layout).where(_club_match(club_pattern).isNotNull())
     return out.select(
         *ROW_KEY,
         F.concat_ws("_", "book", "sheet").alias("race"),

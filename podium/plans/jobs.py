@@ -22,11 +22,13 @@ from podium.operators import distances as DI
 from podium.operators import forecast as FC
 from podium.operators import linkage as LK
 from podium.operators import members as M
+from podium.operators import paces as PA
 from podium.operators import records as RC
 from podium.operators import results as R
 from podium.operators import runners as RU
 from podium.operators import search as SR
 from podium.operators import sheets as S
+from podium.operators import standings as SD
 from podium.operators import stats as ST
 from podium.operators import tfidf as TF
 from podium.plans import loading as L
@@ -209,6 +211,15 @@ def check_race_distances(spark, folder):
     return RU.check_race_distances(build_results(spark, folder), _results(spark, folder))
 
 
+def predict_new_distance(spark, folder):
+    return PA.predict_new_distances(_results(spark, folder))
+
+
+def club_standings(spark, folder):
+    """Season standings of all clubs over the result sheets."""
+    return SD.club_standings(S.race_entries(_rows(spark, folder)), read_table(spark, folder, "club_names"))
+
+
 def record_progression(spark, folder):
     return RC.record_progression(_results(spark, folder), read_table(spark, folder, "race_dates"))
 
