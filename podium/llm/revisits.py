@@ -53,6 +53,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     there is no earlier response, or no url or time.  Only resolved revisits
     have a response_id and headers.  Responses at the very time of a revisit
     are not earlier; of several at one time the largest record_id counts.
+    Every revisit row gives one row; rows that repeat a record_id share one
+    outcome, and a revisit without a record_id is ``missing``.
 
     Records are dealt out in order of URL and time, so a URL that holds a large
     part of the archive is spread over tasks; each part then takes over the
@@ -81,7 +83,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     outcome = F.when(F.col("match").isNull(), "missing").when(agrees, "resolved").otherwise("changed")
     found = found.select("record_id", outcome.alias("outcome"),
                          F.when(outcome == "resolved", F.col("match.record_id")).alias("response_id"))
-    stored = records.filter("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"))
+    found = (found.groupBy("record_id").agg(F.max(F.struct("outcome", "response_id")).alias("found"))
+             .select("record_id", "found.*"))
+    stored = (records.filter("kind = 'response'").groupBy(F.col("record_id").alias("response_id"))
+              .agg(F.max("headers").alias("stored")))
     return (records.filter("kind = 'revisit'").select("record_id", "url", "headers")
             .join(found, "record_id", "left").join(stored, "response_id", "left")
             .select("record_id", "url", "response_id", F.coalesce("outcome", F.lit("missing")).alias("outcome"),

@@ -264,6 +264,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {k: (r["outcome"], r["response_id"]) for k, r in got.items()} == {
         3: ("resolved", 1), 4: ("changed", None), 5: ("missing", None), 6: ("missing", None), 7: ("missing", None)}
     assert {(h["name"].lower(), h["value"]) for h in got[3]["headers"]} == {("content-length", "9"), ("age", "7"), ("etag", 'W/"1"')}
+    nameless = df.filter("record_id = 3").selectExpr("cast(null as long) record_id", "url", "fetched_at", "kind", "headers")
+    twice = revisits.resolve_revisits(df.unionByName(df).unionByName(nameless)).collect()
+    assert sorted(map(repr, [r for r in twice if r["record_id"] is not None])) == sorted(map(repr, [*got.values()] * 2))
+    assert [r["outcome"] for r in twice if r["record_id"] is None] == ["missing"]
+    assert revisits.resolve_revisits(df.limit(0)).count() == 0
 
 
 def test_empty_tables(spark):
