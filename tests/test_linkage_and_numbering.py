@@ -64,6 +64,8 @@ def test_few_name_pairs_are_scored():
     every = SC.ratio_matrix(left, right)
     assert (place == every.argmax(1)).all() and (score == every.max(1)).all()
     assert scored < 0.1 * every.size
+    place, score, few = SC.best_ratios(left, right, least=90)
+    assert (place == np.where(every.max(1) >= 90, every.argmax(1), -1)).all() and few < scored
 
 
 def test_name_chain_is_one_cluster(spark):
@@ -73,6 +75,16 @@ def test_name_chain_is_one_cluster(spark):
         {(f"n{i:03d}", "n000", 300) for i in range(300)} | {("x", "x", 2), ("y", "x", 2)}
 
 
+def test_clusters_need_few_of_the_similar_pairs(spark):
+    rng = np.random.default_rng(4)
+    parts = ["".join(rng.choice(list("abcdefghijklmnop"), 4)) for _ in range(40)]
+    names = names_df(spark, sorted({f"{a}{b}" for a, b in rng.choice(parts, (400, 2))} | {"zzz", "zzzy", "0"}))
+    every = TF.similar_name_pairs(names)
+    links = TF.linking_name_pairs(names, tile=60)
+    assert links.join(every, ["name", "similar_name", "cosine"]).count() == links.count() < every.count() / 2
+    assert set(TF.name_clusters(links).collect()) == set(TF.name_clusters(every).collect())
+
+
 def test_similar_pairs_do_not_depend_on_row_order():
     import pandas as pd
     vec = [{"a": 0.8, "b": 0.6}, {"a": 0.6, "b": 0.8}, {"a": 0.7, "b": 0.714}, {"c": 1.0}]
@@ -95,6 +107,18 @@ def test_trigram_join_equals_brute_force(spark):
     assert got == expect
 
 
+def test_trigram_join_in_tiles_finds_the_same_pairs(spark):
+    left = spark.createDataFrame(list(enumerate(LEFT)), "id long, full_name string")
+    one, many = (sorted(SR.trigram_name_join(left, "id", "full_name", names_df(spark, RIGHT), "name", tile=t).collect())
+                 for t in (1000, 2))
+    assert one == many and one
+
+
+def test_approximate_search_misses_no_pair(spark):
+    names = names_df(spark, [f"{a}{b}" for a in ("ana", "bea", "cleo", "dora") for b in ("xi", "yu", "zoe", "lin", "mona")])
+    assert set(TF.approx_similar_name_pairs(names).collect()) == set(TF.similar_name_pairs(names, tile=5).collect())
+
+
 def test_similar_pairs_tiled_equals_single_tile(spark):
     names = names_df(spark, [n for n in LEFT + RIGHT if n])
     a = {tuple(r) for r in TF.similar_name_pairs(names, tile=3).collect()}
