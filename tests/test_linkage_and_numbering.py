@@ -68,6 +68,26 @@ def test_few_name_pairs_are_scored():
     assert (place == np.where(every.max(1) >= 90, every.argmax(1), -1)).all() and few < scored
 
 
+def test_marks_differ_in_no_more_bits_than_names_in_letters():
+    names = ["thandi nkosi", "thandi nkos", "thadi nkos", "annna", "anna", "aaaaaaaa", ""]
+    marks = SC._letter_marks(SC._letters_of(names)[0])
+    apart = np.bitwise_count(marks[:, None] ^ marks)
+    sizes = np.array([len(n) for n in names])
+    assert (apart <= sizes[:, None] + sizes - 2 * SC.lcs_matrix(names, names)).all()
+    assert apart[0, 1] == apart[1, 2] == apart[3, 4] == 1
+
+
+def test_close_names_are_found_whatever_else_is_asked():
+    rng = np.random.default_rng(7)
+    right = sorted({"".join(rng.choice(list("abcdé "), rng.integers(0, 16))) for _ in range(80)} | {"k" * 70 + "l"})
+    left = [n[:2] + n[3:] for n in right] + [n[:4] + "b" + n[4:] for n in right]
+    every = SC.ratio_matrix(left, right)
+    for least in (0, 81, 90, 100):
+        place, score, _ = SC.best_ratios(left, right, least)
+        assert (place == np.where(every.max(1) >= least, every.argmax(1), -1)).all()
+        assert (score[place >= 0] == every.max(1)[place >= 0]).all()
+
+
 def test_name_chain_is_one_cluster(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)] + [("x", "y"), ("y", "x")]
     got = TF.name_clusters(spark.createDataFrame(chain, "name string, similar_name string")).collect()
