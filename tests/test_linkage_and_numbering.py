@@ -88,6 +88,13 @@ def test_close_names_are_found_whatever_else_is_asked():
         assert (score[place >= 0] == every.max(1)[place >= 0]).all()
 
 
+def test_tiles_of_names_are_compared_in_tasks_of_their_own(spark):
+    names = names_df(spark, [f"n{i:03d}" for i in range(64)])
+    compared = LK.fuzzy_best_match(names, names, tile=8)
+    assert compared._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert compared.where("actual_name = matched_name and similarity_score = 100").count() == 64
+
+
 def test_name_chain_is_one_cluster(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)] + [("x", "y"), ("y", "x")]
     got = TF.name_clusters(spark.createDataFrame(chain, "name string, similar_name string")).collect()
