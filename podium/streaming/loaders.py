@@ -32,7 +32,8 @@ def stream_result_sheets(spark: SparkSession, source_dir: str, schema, landing_p
     bucket = F.pmod(F.xxhash64("path", "sheet"), F.lit(buckets)).cast("int")
 
     def conform(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch.withColumn("_bucket", bucket).repartition("_bucket"), batch_id, f"{landing_path}/rows", ["_bucket", "_batch"])
+        # rows of one bucket go together where they are few; large buckets are split over tasks
+        land_batch(batch.withColumn("_bucket", bucket).hint("rebalance", "_bucket"), batch_id, f"{landing_path}/rows", ["_bucket", "_batch"])
         landed = spark.read.parquet(f"{landing_path}/rows")
         touched = [r[0] for r in landed.where(F.col("_batch") == batch_id).select("_bucket").distinct().collect()]
         rows = landed.where(F.col("_bucket").isin(touched) & (F.col("_batch") <= batch_id)).select(*schema.names)
