@@ -202,6 +202,16 @@ def test_usual_texts_are_likelier_than_shuffled_ones(spark):
     assert got[0]["n_words"] == 60 and got[1001]["mean_log_likelihood"] is None and got[1002]["n_words"] == 0
 
 
+def test_likelihood_is_learned_from_every_position(spark):
+    docs = docs_df(spark, [(i, " ".join(f"w{(i * k) % 90}" for k in range(i % 50)), "a", "en") for i in range(400)] + [(400, None, "a", "en")])
+    vocabulary, total = masked_lm.build_vocabulary(docs)
+    shared = spark.sparkContext.broadcast(vocabulary)
+    numbered = masked_lm.number_words(docs, shared, total)
+    assert total == 400 * 49 // 2
+    assert masked_lm.train_network(numbered, shared, total, small=1000).trained == total
+    assert masked_lm.train_network(numbered, shared, total).trained == 3 * total
+
+
 def test_rare_words_out_of_place_are_unlikely(spark):
     rng = np.random.default_rng(12)
 
