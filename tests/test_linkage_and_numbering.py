@@ -154,6 +154,12 @@ def test_similar_pairs_tiled_equals_single_tile(spark):
     assert all((r[1], r[0], r[2]) in a for r in a)
 
 
+def test_similar_pairs_copy_no_name_for_every_tile(spark):
+    names = names_df(spark, [f"{a}{b}" for a in ("ana", "bea", "cleo", "dora") for b in ("xi", "yu", "zoe", "lin", "mona")])
+    plan = TF.similar_name_pairs(names, tile=4)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+
+
 def test_name_clusters_are_components(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "b"),
                                    ("x", "y"), ("y", "x")], "name string, similar_name string")
