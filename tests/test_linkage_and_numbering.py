@@ -95,6 +95,18 @@ def test_tiles_of_names_are_compared_in_tasks_of_their_own(spark):
     assert compared.where("actual_name = matched_name and similarity_score = 100").count() == 64
 
 
+def test_close_names_are_looked_up():
+    rng = np.random.default_rng(6)
+    names = ["".join(rng.choice(list("abcdefghijklmnop "), 14)) for _ in range(3000)]
+    typos = [n[:k % 14] + "q" + n[k % 14 + k % 2:] for k, n in enumerate(names)]
+    codes = [SC._letters_of(side)[0] for side in (typos, names)]
+    pairs = [i * 3000 + j for i, j in SC._close_letters(*codes, most=10_000)]
+    assert set(range(0, 3000 * 3001, 3001)) <= set(np.concatenate(pairs).tolist()) and sum(map(len, pairs)) < 3000 ** 2 / 20
+    place, best, _ = SC.best_ratios(typos[:200], names, 90)
+    score = SC.ratio_matrix(typos[:200], names)
+    assert (place == np.where(score.max(1) >= 90, score.argmax(1), -1)).all() and (place >= 0).sum() > 150
+
+
 def test_name_chain_is_one_cluster(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(299)] + [("x", "y"), ("y", "x")]
     got = TF.name_clusters(spark.createDataFrame(chain, "name string, similar_name string")).collect()
